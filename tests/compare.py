@@ -38,8 +38,20 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in pdf.astype(object).itertuples(index=False, name=None)]
 
 
+def _part(x):
+    if x is None:
+        return (1, 0.0, "")
+    if isinstance(x, bool):
+        return (0, float(x), "")
+    if isinstance(x, (int, float)):
+        if math.isfinite(x):
+            return (0, round(float(x), 6), "")
+        return (0, float("inf") if x > 0 else float("-inf"), "")
+    return (0, 0.0, str(x))
+
+
 def _key(row):
-    return tuple((x is None, "" if x is None else (round(x, 6) if isinstance(x, float) and math.isfinite(x) else str(x))) for x in row)
+    return tuple(_part(x) for x in row)
 
 
 def _close(a, b, rel=1e-9, abs_=1e-9):

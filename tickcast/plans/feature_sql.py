@@ -7,12 +7,14 @@ Spark jobs. Exact price comparisons are done by cross-multiplying exact
 decimal revenue and units, the same rule the Spark jobs apply.
 """
 
-# Valid purchase lines with sale day and revenue.
-CLEAN_LINES_CTE = """
+
+def clean_lines_cte(source: str = "retail_lines") -> str:
+    """Valid purchase lines with sale day and revenue, from ``source``."""
+    return """
 clean AS (
   SELECT invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
          CAST(invoice_date AS DATE) AS day, price * quantity AS revenue
-  FROM retail_lines
+  FROM """ + source + """
   WHERE quantity > 0
     AND description IS DISTINCT FROM 'None'
     AND price >= 0 AND NOT isnan(price)
@@ -20,8 +22,13 @@ clean AS (
     AND len(regexp_extract_all(stock_code, '[a-zA-Z]')) <= 1
 )"""
 
-# Dense 7-day tick grid per product, anchored at the product's first clean day.
-TICK_GRID_CTE = CLEAN_LINES_CTE + """,
+
+CLEAN_LINES_CTE = clean_lines_cte()
+
+
+def tick_grid_cte(source: str = "retail_lines") -> str:
+    """Dense 7-day tick grid per product, anchored at the product's first clean day."""
+    return clean_lines_cte(source) + """,
 first_day AS (SELECT stock_code, min(day) AS d0 FROM clean GROUP BY stock_code),
 sale_ticks AS (
   SELECT c.stock_code, f.d0, CAST((c.day - f.d0) // 7 AS INTEGER) AS tick_idx,
@@ -46,8 +53,13 @@ grid AS (
   FROM spans s LEFT JOIN sale_ticks t ON t.stock_code = s.stock_code AND t.tick_idx = s.tick_idx
 )"""
 
-# Grid with carried unit price (exact parts kept), target, lags, EWMA and run counter.
-TICK_FEATURES_CTE = TICK_GRID_CTE + """,
+
+TICK_GRID_CTE = tick_grid_cte()
+
+
+def tick_features_cte(source: str = "retail_lines") -> str:
+    """Grid with carried unit price (exact parts kept), target, lags, EWMA, flags."""
+    return tick_grid_cte(source) + """,
 priced AS (
   SELECT *,
     last_value(CASE WHEN Quantity > 0 THEN rev_dec END IGNORE NULLS) OVER wc AS p_rev,
@@ -94,6 +106,12 @@ feat2 AS (
   FROM feat
 )"""
 
+
+TICK_FEATURES_CTE = tick_features_cte()
+
+# Sales lines at or before the default forecast start.
+HISTORY_AT_START = "(SELECT * FROM retail_lines WHERE invoice_date <= TIMESTAMP '2011-09-08 00:00:00')"
+
 FEATURE_COLUMNS_SQL = """StockCode, tick_start, Quantity, Revenue, Unique_Customers, Holiday_flag, Price,
   lag_1t, lag_2t, lag_3t, lag_4t, EWMA_Target, Price_vs_Avg, Price_x_Trend,
   Price_fall_flag, Price_rise_flag, Price_Shock, Month_sin, Month_cos, ticks_since_last_sale"""
