@@ -74,3 +74,21 @@ def test_tick_incremental_merge(spark, odd_dir, max_days):
 def test_feature_incremental_refresh_in_steps(spark, sf0001):
     df = ingest_jobs.feature_table_incremental_refresh(spark, sf0001, max_days=250)
     assert_same(df, feature_sql.FEATURE_MATRIX_TRAINING_SQL, sf0001)
+
+
+def test_csv_files_to_parquet(spark, tmp_path):
+    from tickcast.sources import csv_files
+
+    # A made-up export file with both date formats and a quoted description.
+    src = tmp_path / "export.csv"
+    src.write_text(
+        csv_export.HEADER + "\n"
+        '1,85123A,"CUP, BIG",6,2010-12-01 08:26:00,2.55,17850.0,United Kingdom\n'
+        "2,22,PEN,3,12/24/2010 10:15,1.0,,Spain\n"
+    )
+    dst = str(tmp_path / "out")
+    assert csv_files.csv_to_parquet(spark, str(src), dst)
+    assert not csv_files.csv_to_parquet(spark, str(src), dst)
+    rows = sorted(spark.read.parquet(dst).collect(), key=lambda r: r["invoice"])
+    assert rows[0]["description"] == "CUP, BIG" and rows[0]["customer_id"] == 17850
+    assert str(rows[1]["invoice_date"]) == "2010-12-24 10:15:00" and rows[1]["customer_id"] is None

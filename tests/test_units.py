@@ -142,3 +142,18 @@ def test_forecast_key_round_trip(spark):
     k = df.select(forecasting.keyed(F.col("pid"), F.col("code")).alias("k"))
     r = k.select(forecasting.key_pid(F.col("k")).alias("p"), forecasting.key_code(F.col("k")).alias("c")).first()
     assert r["p"] == 7 and r["c"] == "85|123A"
+
+
+def test_ewma_long_series_stays_finite(spark):
+    # A made-up product with 5,000 ticks (beyond where (13/11)^t overflows).
+    n = 5000
+    qs = [float((i * 7919) % 13) for i in range(n)]
+    g = spark.createDataFrame([("L1", i, q) for i, q in enumerate(qs)], "StockCode string, tick_idx int, Quantity double")
+    got = {r["tick_idx"]: r["EWMA_Target"] for r in features.with_ewma(g).collect()}
+    r = 11 / 13
+    num = den = 0.0
+    for t, q in enumerate(qs):
+        num = r * num + q
+        den = r * den + 1.0
+        if t in (0, 1023, 1024, 1025, 2047, 2048, 4999):
+            assert got[t] == pytest.approx(num / den, rel=1e-12)

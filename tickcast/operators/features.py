@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tickcast import config
 from tickcast import schema as S
 from tickcast.functions.columns import (
+    ewma_decay,
     ewma_weight,
     month_cos,
     month_sin,
@@ -72,17 +73,34 @@ def with_lags(df: DataFrame, n_lags: int = config.N_LAGS) -> DataFrame:
     return df
 
 
+# Segment length of the EWMA sums: weights inside a segment stay below
+# (13/11)^1023 (about 1e74), so any series length stays finite.
+EWMA_SEGMENT = 1024
+
+
 def with_ewma(df: DataFrame, span: int = config.EWMA_SPAN) -> DataFrame:
     """Bias-adjusted EWMA of Quantity (current tick included), closed form.
 
-    Two running sums of weighted quantity and weight give the mean in one
-    pass. The weights grow as (1/r)^tick_idx, which stays finite for about
-    4,000 ticks of one product (over 75 years of weekly ticks).
+    EWMA_t = sum_i r^(t-i) Q_i / sum_i r^(t-i). Inside a segment of
+    ``EWMA_SEGMENT`` ticks the weights are (1/r)^(i - segment start), so two
+    running sums give the mean in one window pass; the previous segment's
+    totals, scaled by r^EWMA_SEGMENT, carry the older history (a range frame
+    over the segment number). Older segments weigh less than 1e-70 and do
+    not change a double. Series shorter than one segment take the plain
+    closed form.
     """
-    w = ewma_weight(F.col("tick_idx"), span)
-    num = F.sum(F.col("Quantity") * w).over(_wcum())
-    den = F.sum(w).over(_wcum())
-    return df.withColumn("EWMA_Target", num / den)
+    r = ewma_decay(span)
+    seg = F.floor(F.col("tick_idx") / F.lit(EWMA_SEGMENT))
+    df = df.withColumn("_seg", seg)
+    w = ewma_weight(F.col("tick_idx") - F.col("_seg") * F.lit(EWMA_SEGMENT), span)
+    in_seg = Window.partitionBy("StockCode", "_seg").orderBy("tick_idx").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    prev_seg = Window.partitionBy("StockCode").orderBy("_seg").rangeBetween(-1, -1)
+    carry = F.lit(r ** EWMA_SEGMENT)
+    num = F.sum(F.col("Quantity") * w).over(in_seg) + carry * F.coalesce(F.sum(F.col("Quantity") * w).over(prev_seg), F.lit(0.0))
+    den = F.sum(w).over(in_seg) + carry * F.coalesce(F.sum(w).over(prev_seg), F.lit(0.0))
+    return df.withColumn("EWMA_Target", num / den).drop("_seg")
 
 
 def with_price_block(df: DataFrame, window_ticks: int = config.ROLLING_PRICE_TICKS) -> DataFrame:
@@ -139,8 +157,11 @@ def feature_matrix(grid: DataFrame, holidays: DataFrame, training: bool = True)
     """The model's feature matrix over frequently sold products.
 
     Training keeps ticks with a known next quantity and adds
-    y = ln(1 + target); inference keeps every tick and has no label.
+    y = ln(1 + target); inference keeps every tick and has no label. A
+    frame that already holds built features is returned as it is.
     """
+    if is_feature_matrix(grid):
+        return grid
     df = tick_features(grid, holidays, frequent_only=True)
     cols = [F.col(c) for c in S.FEATURE_MATRIX_COLUMNS]
     if training:
@@ -150,4 +171,4 @@ def feature_matrix(grid: DataFrame, holidays: DataFrame, training: bool = True)
 
 def is_feature_matrix(df: DataFrame) -> bool:
     """True when ``df`` already holds built features (rebuilding is skipped)."""
-    return "ticks_since_last_sale" in df.columns or "target" in df.columns
+    return "ticks_since_last_sale" in df.columns

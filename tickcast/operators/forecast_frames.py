@@ -35,3 +35,9 @@ def to_json_records(forecast: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     return forecast.select("forecast_to", "StockCode", rec.alias("record"))
+
+
+def display_order(forecast: DataFrame) -> DataFrame:
+    """Forecast rows keyed by (forecast_from, forecast_to, StockCode), in that order."""
+    keys = ["forecast_from", "forecast_to", "StockCode"]
+    return forecast.select(*keys, *[c for c in forecast.columns if c not in keys]).orderBy(*keys)

@@ -69,7 +69,11 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.write.mode("overwrite").partitionBy(partition_col).option("compression", "snappy").parquet(path)
+        # Rebalance by the partition column: adaptive execution sizes the
+        # files of each partition instead of one file per task and partition.
+        df.hint("rebalance", partition_col).write.mode("overwrite").partitionBy(partition_col).option(
+            "compression", "snappy"
+        ).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 

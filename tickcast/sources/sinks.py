@@ -28,7 +28,9 @@ def write_keyed_table(df: DataFrame, path: str, cluster_cols: list[str], sort_co
 
 def write_split_tables(tagged: DataFrame, root: str, rewrite: bool = True) -> None:
     """Write rows tagged by ``split`` as one table per split value, in one pass."""
-    tagged.write.mode(save_mode(rewrite)).option("compression", "snappy").partitionBy("split").parquet(root)
+    tagged.hint("rebalance", "split").write.mode(save_mode(rewrite)).option("compression", "snappy").partitionBy(
+        "split"
+    ).parquet(root)
 
 
 def write_parquet(df: DataFrame, path: str, rewrite: bool = False, partition_by: list[str] | None = None) -> None:
