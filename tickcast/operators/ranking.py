@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickcast.session import cut_lineage
+
 
 def global_rank(df: DataFrame, order_cols: list[str], out: str = "rank", partitions: int | None = None) -> DataFrame:
     """Add ``out`` = 0-based position of each row in ``order_cols`` order.
@@ -16,7 +18,7 @@ def global_rank(df: DataFrame, order_cols: list[str], out: str = "rank", partiti
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sorted_ = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
-    sorted_ = sorted_.withColumn("_pid", F.spark_partition_id()).checkpoint()
+    sorted_ = cut_lineage(sorted_.withColumn("_pid", F.spark_partition_id()))
     counts = sorted_.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -51,3 +51,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, inside the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/tickcast/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` into the shared folder, computing it only once.
+
+    A reliable checkpoint runs the plan for the count and again for the
+    file write unless the rows are persisted first; the persisted copy is
+    dropped once the checkpoint files exist. The result survives the loss
+    of executors (it is read back from the shared folder).
+    """
+    from pyspark import StorageLevel
+
+    ensure_checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
