@@ -12,7 +12,10 @@ from tickcast.plans import forecasting
 
 
 def lines(spark, rows):
-    """Rows: (invoice, code, description, qty, 'yyyy-mm-dd hh:mm', price, customer, loaded 'yyyy-mm-dd')."""
+    """Sales lines made up for these tests.
+
+    Rows: (invoice, code, description, qty, 'yyyy-mm-dd hh:mm', price, customer, loaded 'yyyy-mm-dd').
+    """
     out = []
     for inv, code, desc, q, ts, p, c, loaded in rows:
         out.append((inv, code, desc, q, dt.datetime.fromisoformat(ts), p, c, "UK",
