@@ -56,7 +56,7 @@ def counts(text: Text) -> np.ndarray:
 
     starts = np.unique(np.concatenate((text.offsets[:-1], np.flatnonzero(text.data == 10) + 1)))
     starts = starts[starts < size]
-    line_ends = np.append(starts[1:], size)
+    line_ends = np.append(starts, size)[1:]
     row = np.searchsorted(text.offsets, starts, "right") - 1
     line_ends = line_ends - (text.data[line_ends - 1] == 10)
     worded = np.searchsorted(found.start, line_ends) > np.searchsorted(found.start, starts)
