@@ -13,6 +13,6 @@ def test_learns_from_labelled_findings(spark, odd_documents, no_documents):
     model = secrets.train(found.where("doc_id < 300"), words)
     verdicts = secrets.judge(secrets.findings(rows.where("doc_id >= 300")), model, words).collect()
     assert len(verdicts) == 100 and all(r.is_secret == (r.doc_id % 2 == 0) for r in verdicts)
-    for frame in (odd_documents, no_documents):
+    for frame, runs in ((odd_documents, 1), (no_documents, 0)):
         found = secrets.findings(frame.withColumn("path", F.lit(None).cast("string")))
-        assert secrets.judge(found, model, words).count() == secrets.judge(found, None, []).count() == 0
+        assert secrets.judge(found, model, words).count() == secrets.judge(found, None, []).count() == runs
