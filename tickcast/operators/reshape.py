@@ -31,9 +31,19 @@ def pivot_by_product(df: DataFrame, row_key: str, product_col: str, value_col: s
 
     The product list is taken from the data (bounded by ``max_columns``);
     Spark's pivot aggregates per (row_key, product) map-side before the
-    one shuffle by ``row_key``.
+    one shuffle by ``row_key``. Column names ignore letter case, so of codes
+    that differ only in case, all but the first (in code order) get a number:
+    ``14912Z`` and ``14912z_2``.
     """
     products = [r[0] for r in df.select(product_col).distinct().orderBy(product_col).limit(max_columns + 1).collect()]
     if len(products) > max_columns:
         raise ValueError(f"pivot would exceed {max_columns} product columns; keep the long layout")
-    return df.groupBy(row_key).pivot(product_col, products).agg(F.first(value_col)).orderBy(row_key)
+    names, taken = [row_key], {row_key.lower()}
+    for product in products:
+        name, number = str(product), 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{product}_{number}"
+        taken.add(name.lower())
+        names.append(name)
+    return df.groupBy(row_key).pivot(product_col, products).agg(F.first(value_col)).orderBy(row_key).toDF(*names)

@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB) for the ingest and table-maintenance jobs."""
 
-from tickcast.sources.csv_export import CUSTOMER_RE, DECIMAL_RE, FIELD, FIELD_AT, HEADER, INT_RE, ISO_TIME_RE, US_TIME_RE
+from tickcast.sources.csv_export import CUSTOMER_RE, DECIMAL_RE, HEADER, INT_RE, ISO_TIME_RE, US_TIME_RE
 
+FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+FIELD_AT = r',("(?:[^"]|"")*"|[^,"]*)'
 _LINE_OF_8 = f"{FIELD}(?:,{FIELD}){{7}}"
 
 

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country"
 
 # One CSV field: quoted (inner quotes doubled) or bare.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive, so that long fields need no deep stack.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 LINE_OF_8 = rf"^{FIELD}(?:,{FIELD}){{7}}$"
 # Field after a comma; the line is read with a leading comma so that no
 # match is empty (an empty match would make the scan skip a character).
-FIELD_AT = rf',("(?:[^"]|"")*"|[^,"]*)'
+FIELD_AT = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*)'
 
 INT_RE = r"^-?[0-9]+$"
 DECIMAL_RE = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
