@@ -8,6 +8,8 @@ shingles, so texts that agree in a band of registers become candidates. Within
 a band, texts are sorted by further registers and paired with their
 neighbours: a group of any size gives as many pairs as it has texts. A joint
 likelihood estimate drops poor candidates, and the full sets confirm the rest.
+Every link reported is exact. A link can be missed if its texts never become
+neighbours, which is likeliest in large groups of texts that are barely alike.
 
 Null, empty and blank texts have an empty set and are linked with nothing.
 Texts with equal sets are one text to all steps but the last. Rows with a null
