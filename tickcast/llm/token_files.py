@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,12 @@ class WordIds(dict):
         return b"".join([self[word] for word in text.replace("\n", " ").split(" ") if word])
 
 
+@lru_cache(maxsize=1)
+def word_ids(tokenizer: str) -> WordIds:
+    """One store of words for all tasks that a Python worker runs."""
+    return WordIds(tokenizer)
+
+
 def _shard(part: int, number: int, first: int, keys: list, ids: list[bytes]) -> pa.RecordBatch:
     lengths = np.array([len(x) // 4 for x in ids], np.int64)
     begins = np.cumsum(lengths) - lengths
@@ -104,7 +111,7 @@ def _shards(tokenizer: str, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, number, first, size, keys, ids = WordIds(tokenizer), 0, 0, 0, 0, [], []
+        words, part, number, first, size, keys, ids = word_ids(tokenizer), 0, 0, 0, 0, [], []
         for batch in batches:
             for own, key, text in zip(batch["part"], batch["doc_id"], batch["text"]):
                 part = own.as_py()
