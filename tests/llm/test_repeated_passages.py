@@ -30,3 +30,15 @@ def test_equals_a_search_for_every_string(spark, odd_documents, no_documents):
     documents = table(spark, os.path.join(data_root(), "sf0.01"), "documents")
     for frame in (documents, odd_documents, no_documents):
         assert result(frame) == brute_force([(r.doc_id, r.text) for r in frame.collect()])
+
+
+def test_a_passage_whose_copies_fill_several_partitions(spark):
+    passage = " ".join(f"copied{i}" for i in range(18))
+    rows = [(i, f"{i} {passage} {i % 7}") for i in range(400)]
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        assert result(spark.createDataFrame(rows, "doc_id long, text string")) == brute_force(rows)
+    finally:
+        spark.conf.set(setting, before)
