@@ -7,3 +7,9 @@ def test_own_notice_then_nearest_folder(spark, no_documents):
     found = {r.doc_id: (r.licence, r.inherited_from) for r in licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert found == {0: ("MIT", None), 1: ("GPL-3.0", "a/b"), 2: ("GPL-3.0", None), 3: ("MIT", "a"), 4: (None, None), 5: ("Apache-2.0", None), 6: (None, None), 7: (None, None)}
     assert licences(no_documents.withColumnRenamed("source", "path")).count() == 0
+
+
+def test_licence_in_the_root_folder_reaches_all_below(spark):
+    rows = [(0, "LICENSE", NOTICES["MIT"]), (1, "src/x.py", "print"), (2, "src/a/b/y.py", ""), (3, "z.py", "")]
+    found = {r.doc_id: (r.licence, r.inherited_from) for r in licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert found == {0: ("MIT", None), 1: ("MIT", ""), 2: ("MIT", ""), 3: ("MIT", "")}

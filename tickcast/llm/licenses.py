@@ -2,8 +2,8 @@
 
 Each line is compared with notice templates by the cosine of their sparse
 TF-IDF vectors; the best line decides. A file without a notice takes the
-licence of the nearest folder, its own or one above it, that has a licence
-file.
+licence of the nearest folder, its own or one above it up to the root, that
+has a licence file.
 
 Null and empty texts have no notice. A null path has no folder. Of equally
 near templates or licence files, the first by name counts. Repeated rows get
@@ -115,6 +115,7 @@ def licences(files: DataFrame, notices: dict[str, str] = NOTICES) -> DataFrame:
     given = found.where(F.col("path").rlike(LICENCE_FILE) & F.col("own_licence").isNotNull()).groupBy(F.col("folder").alias("above")).agg(F.min("own_licence").alias("inherited"))
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
+    above = F.array_union(F.array(F.lit("")), above)  # the root folder is ""
     folders = found.where("folder is not null").select("folder").distinct().select("folder", F.explode(above).alias("above"))
     nearest = folders.join(given, "above").groupBy("folder").agg(F.max_by(F.struct("inherited", "above"), F.length("above")).alias("nearest"))
     own = F.col("own_licence").isNotNull()
