@@ -1,3 +1,6 @@
+from pathlib import Path
+
+from tickcast.llm import licenses
 from tickcast.llm.licenses import NOTICES, licences
 
 
@@ -13,3 +16,17 @@ def test_licence_in_the_root_folder_reaches_all_below(spark):
     rows = [(0, "LICENSE", NOTICES["MIT"]), (1, "src/x.py", "print"), (2, "src/a/b/y.py", ""), (3, "z.py", "")]
     found = {r.doc_id: (r.licence, r.inherited_from) for r in licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert found == {0: ("MIT", None), 1: ("MIT", ""), 2: ("MIT", ""), 3: ("MIT", "")}
+
+
+def test_wrapped_headers_and_full_texts(spark):
+    rows, expected = [], []
+    for file in sorted(Path(licenses.__file__).with_name("licence_texts").glob("*/*.txt")):
+        words = file.read_text().split()
+        lines = [" ".join(words[i : i + 7]) for i in range(0, len(words), 7)]
+        rows += [(len(rows), None, "\n".join(lines)), (len(rows) + 1, None, "#!/bin/sh\n# Copyright 2020 A. Writer\n# " + "\n# ".join(lines) + "\necho some other words\n" * 300)]
+        expected += [file.stem] * 2
+    rows.append((len(rows), None, "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991"))
+    rows.append((len(rows), None, "GNU General Public License version 2"))
+    found = licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).orderBy("doc_id").collect()
+    assert [r.own_licence for r in found[:-2]] == expected
+    assert found[-2].own_licence != "GPL-3.0" and found[-1].own_licence == "GPL-2.0"
