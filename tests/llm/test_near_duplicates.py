@@ -54,3 +54,22 @@ def test_estimate_is_near_the_true_similarity():
     both = nd.sketches(np.concatenate(sets), np.repeat([0, 1], 1_000), 2)
     near = nd.estimate(both[:1], both[1:], np.array([1_000.0]), np.array([1_000.0]))
     assert abs(near[0] - 900 / 1_100) < 0.1
+
+
+def test_shared_shingles_of_all_pairs():
+    rng = np.random.default_rng(3)
+    sets = [set(rng.choice(200 if i < 70 else 100_000, 60, replace=False).tolist()) for i in range(140)]
+    shingle = np.array([x for s in sets for x in sorted(s)], np.uint64)
+    shared = nd.shared_shingles(shingle, np.repeat(np.arange(140), 60), 140)
+    assert all(shared[i, j] == len(sets[i] & sets[j]) for i, j in combinations(range(140), 2))
+
+
+def test_partners_in_a_large_group_of_shared_passages(spark):
+    # Made-up texts: each leaves out 64 of the same 400 passages, its partner 34 others. Each passage makes four shingles of its own.
+    rng, rows = np.random.default_rng(5), []
+    for i in range(250):
+        order = rng.permutation(400)
+        for j, gone in enumerate((order[:64], np.append(order[:30], order[64:98]))):
+            rows.append((2 * i + j, "a b c " + " ".join(f"{p} a b c" for p in np.setdiff1d(np.arange(400), gone))))
+    found = nd.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(8))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {doc: doc - doc % 2 for doc, _ in rows}

@@ -8,8 +8,10 @@ shingles, so texts that agree in a band of registers become candidates. Within
 a band, texts are sorted by further registers and paired with their
 neighbours: a group of any size gives as many pairs as it has texts. A joint
 likelihood estimate drops poor candidates, and the full sets confirm the rest.
-Every link reported is exact. A link can be missed if its texts never become
-neighbours, which is likeliest in large groups of texts that are barely alike.
+Groups too large for their neighbours to cover, which these links have not
+joined, are then compared in full, each text with every other, in blocks.
+Every link reported is exact. Two texts that share four fifths of their
+shingles agree in no band, and can be missed, about once in eight million.
 
 Null, empty and blank texts have an empty set and are linked with nothing.
 Texts with equal sets are one text to all steps but the last. Rows with a null
@@ -36,6 +38,8 @@ REGISTERS = BANDS * ROWS
 SPACING = 1.001
 TOP = 40_000  # register value of variates near zero
 LEAST_ESTIMATE = 0.65  # five standard errors below the threshold of 0.8
+BLOCK_TEXTS, BLOCK_SHINGLES = 500, 500_000  # of either half of a block of texts compared in full
+COMMON = 32  # shingles in more texts of a block are counted by matrix products
 
 
 def shingle_sets(text: Text) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +103,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text and band: hash of the band's registers, then the next four registers."""
+    """A row for each text and band: hash of the band's registers, the next four registers, and the other columns."""
     for batch in batches:
+        others = [name for name in batch.schema.names if name != "sketch"]
         registers = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint16).reshape(-1, REGISTERS).astype(np.uint64)
         for band in range(BANDS):
             turned = np.roll(registers, -band * ROWS, axis=1)
@@ -108,18 +113,30 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for i in range(ROWS):
                 key = mix(key * np.uint64(65_537) + turned[:, i])
             rest = sum(turned[:, ROWS + i] << np.uint64(48 - 16 * i) for i in range(4))
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(rest.view(np.int64)), batch["doc_id"]], ["key", "rest", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(rest.view(np.int64)), *[batch[x] for x in others]], ["key", "rest", *others])
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs `a`, `b` of neighbours, and as `a` without `b` the keys of groups that have other pairs.
+
+    Those are groups of more than three texts, and any that may go on in the
+    partition before or after.
+    """
     last = [np.zeros(0, np.int64)] * 2
     for batch in batches:
         key, doc = (np.concatenate((old, batch[name].to_numpy())) for old, name in zip(last, ("key", "doc_id")))
-        last = [key[-2:], doc[-2:]]
+        if not len(key):
+            continue
+        wide = np.unique(key[3:][key[3:] == key[:-3]])
+        if not len(last[0]):
+            wide = np.append(wide, key[0])
+        yield pa.RecordBatch.from_arrays([pa.array(wide), pa.nulls(len(wide), pa.int64())], ["a", "b"])
+        last = [key[-3:], doc[-3:]]
         for step in (1, 2):
             same = np.flatnonzero(key[step:] == key[:-step])
             a, b = doc[same], doc[same + step]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+    yield pa.RecordBatch.from_arrays([pa.array(last[0][-1:]), pa.nulls(len(last[0][-1:]), pa.int64())], ["a", "b"])
 
 
 def estimate(first: np.ndarray, second: np.ndarray, n_first: np.ndarray, n_second: np.ndarray) -> np.ndarray:
@@ -167,6 +184,68 @@ def _links(percent: int):
     return run
 
 
+def shared_shingles(shingle: np.ndarray, row: np.ndarray, texts: int) -> np.ndarray:
+    """Number of shingles that each two of a few texts share, in the upper triangle."""
+    order = np.lexsort((row, shingle))
+    row = row[order]
+    _, term, count = np.unique(shingle[order], return_inverse=True, return_counts=True)
+    shared = np.zeros(texts * texts, np.int64)
+    rare = count[term] <= COMMON
+    rare_row, rare_term = row[rare], term[rare]
+    for step in range(1, COMMON):
+        same = np.flatnonzero(rare_term[step:] == rare_term[:-step])
+        if not len(same):
+            break
+        pair, n = np.unique(rare_row[same] * texts + rare_row[same + step], return_counts=True)
+        shared[pair] += n
+    shared = shared.reshape(texts, texts)
+    row, term = row[~rare], np.unique(term[~rare], return_inverse=True)[1]
+    for first in range(0, int(term.max(initial=-1)) + 1, 4_096):
+        own = slice(*np.searchsorted(term, (first, first + 4_096)))
+        holds = np.zeros((texts, 4_096), np.float32)
+        holds[row[own], term[own] - first] = 1
+        shared += (holds @ holds.T).astype(np.int64)
+    return np.triu(shared, 1)
+
+
+def _links_between(percent: int):
+    """A link for each two components of a block that have one."""
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        doc, component = block["doc_id"].to_numpy(), np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+        a = b = np.zeros(0, np.int64)
+        if component.any():
+            found = [(shingle, row + text.first) for column in block["text"].chunks for text in pieces(column) for shingle, row in [shingle_sets(text)]]
+            shingle, row = (np.concatenate(x) for x in zip(*found))
+            size, shared = np.bincount(row, minlength=len(doc)), shared_shingles(shingle, row, len(doc))
+            linked = (shared > 0) & (100 * shared >= percent * (size[:, None] + size - shared)) & (component[:, None] != component)
+            a, b = np.nonzero(linked)
+            low, high = np.minimum(component[a], component[b]), np.maximum(component[a], component[b])
+            first = np.unique(low * len(doc) + high, return_index=True)[1]
+            a, b = doc[a[first]], doc[b[first]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    return run
+
+
+def _links_in_wide_groups(texts: DataFrame, keys: DataFrame, members: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each group of a key.
+
+    A group is dealt into parts, and every two parts are a block.
+    """
+    placed = texts.join(members.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"), "sketch")
+    bands = placed.mapInArrow(_band_keys, "key long, rest long, doc_id long, n_shingles long, component long").drop("rest")
+    wide = stored(bands.join(keys, "key"), "wide-groups")
+    parts = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    split = wide.groupBy("key").agg(parts.alias("parts"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key", "parts")
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0).cast("long"))).otherwise(F.array_remove(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), F.col("part")))
+    rows = wide.join(split, "key").withColumn("part", part).withColumn("other", F.explode(others))
+    rows = rows.select("key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "doc_id", "component")
+    return rows.join(documents.select("doc_id", "text"), "doc_id").groupBy("key", "low", "high").applyInArrow(_links_between(percent), "a long, b long")
+
+
 def _confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     texts = documents.select("doc_id", "text")
     for side in ("a", "b"):
@@ -185,7 +264,9 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     distinct = stored(usable.groupBy(*same).agg(F.min("doc_id").alias("first_id"), F.min("sketch").alias("sketch")), "distinct-sets")
     texts = distinct.select(F.col("first_id").alias("doc_id"), "n_shingles", "sketch")
     bands = texts.select("doc_id", "sketch").mapInArrow(_band_keys, "key long, rest long, doc_id long")
-    pairs = bands.repartitionByRange("key", "rest", "doc_id").sortWithinPartitions("key", "rest", "doc_id").mapInArrow(_neighbours, "a long, b long").where("a < b").distinct()
+    neighbours = bands.repartitionByRange("key", "rest", "doc_id").sortWithinPartitions("key", "rest", "doc_id").mapInArrow(_neighbours, "a long, b long")
+    neighbours = stored(neighbours.where("b is null or a < b").distinct(), "neighbours")
+    pairs, wide = neighbours.where("b is not null"), neighbours.where("b is null").select(F.col("a").alias("key"))
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
     pairs = stored(pairs.mapInArrow(_estimates, "a long, b long, near double"), "candidates")
@@ -198,7 +279,11 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     for side in ("a", "b"):
         known = known.join(members.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
     open_pairs = known.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b").join(best, ["a", "b"], "left_anti")
-    members = connected_components(stored(links.unionByName(_confirmed(open_pairs, documents, percent)), "links"))
+    links = stored(links.unionByName(_confirmed(open_pairs, documents, percent)), "links")
+    members = connected_components(links)
+    others = stored(_links_in_wide_groups(texts, wide, members, documents, percent), "links")
+    if not others.isEmpty():
+        members = connected_components(links.unionByName(others))
 
     classes = distinct.join(members, distinct.first_id == members.node, "left").select(*same, F.coalesce("component", "first_id").alias("component"))
     return signed.join(classes, same, "left").select(
