@@ -16,3 +16,15 @@ def test_learns_from_labelled_findings(spark, odd_documents, no_documents):
     for frame, runs in ((odd_documents, 1), (no_documents, 0)):
         found = secrets.findings(frame.withColumn("path", F.lit(None).cast("string")))
         assert secrets.judge(found, model, words).count() == secrets.judge(found, None, []).count() == runs
+
+
+def test_every_run_of_a_word_is_a_finding(spark):
+    # Made-up credentials.
+    text = 'open https://host/long-path-of-a-page?token=9f8e7d6c5b4a39281706 {"id":"abcdefghijklmnopqrst","key":"QRSTUVWXYZ0123456789"}'
+    found = secrets.findings(spark.createDataFrame([(1, None, text)], "doc_id long, path string, text string")).orderBy("place", "run").collect()
+    assert [(r.place, r.run, r.key, r.value) for r in found] == [
+        (1, 0, "https:", "//host/long-path-of-a-page"),
+        (1, 1, "?token=", "9f8e7d6c5b4a39281706"),
+        (2, 0, '{"id":"', "abcdefghijklmnopqrst"),
+        (2, 1, '","key":"', "QRSTUVWXYZ0123456789"),
+    ]

@@ -1,6 +1,7 @@
 """Secrets in texts, told from harmless strings by a random forest.
 
-A finding is a run of at least 16 letters, digits and `+/_-` in a word. The
+A finding is a run of at least 16 letters, digits and `+/_-` in a word; a word
+may hold several. A finding's key is the text between it and the run before. The
 forest learns from findings labelled true or false. It sees a finding's length, changes between
 kinds of character, how much of it dictionary words cover, its folder and the
 neighbouring words.
@@ -26,14 +27,16 @@ WORDS = ["folder", "key", "before", "before2", "after"]
 
 
 def findings(documents: DataFrame) -> DataFrame:
-    """doc_id, path, place (number of the word), value and its surroundings."""
+    """doc_id, path, place (number of the word), run (its number within the word), value and its surroundings."""
     words = documents.select("doc_id", "path", F.split("text", r"\s+").alias("words"))
     word = lambda i: F.coalesce(F.get("words", i), F.lit(""))
     places = F.filter(F.transform("words", lambda w, i: F.when(w.rlike(RUN), i)), lambda i: i.isNotNull())
     rows = words.withColumn("places", places).where(F.size("places") > 0)
     near = F.transform("places", lambda i: F.struct(i.alias("place"), word(i).alias("word"), word(i - 1).alias("before"), word(i - 2).alias("before2"), word(i + 1).alias("after")))
     rows = rows.select("doc_id", "path", F.explode(near).alias("near")).select("doc_id", "path", "near.*")
-    return rows.withColumn("value", F.regexp_extract("word", RUN, 0)).withColumn("key", F.regexp_extract("word", f"^(.*?){RUN}", 1))
+    values, keys = (F.regexp_extract_all("word", F.lit(f"(.*?)({RUN})"), F.lit(group)) for group in (2, 1))
+    runs = rows.select("*", F.posexplode(F.arrays_zip(values.alias("value"), keys.alias("key"))).alias("run", "found"))
+    return runs.select(*rows.columns, "run", "found.value", "found.key")
 
 
 def dictionary(found: DataFrame, size: int = 300) -> list[str]:
@@ -69,6 +72,6 @@ def train(labelled: DataFrame, known_words: list[str], rows: int = 20_000) -> Pi
 
 
 def judge(found: DataFrame, model: PipelineModel | None, known_words: list[str]) -> DataFrame:
-    """doc_id, place, SHA-256 of the value, chance that it is a secret, and the verdict."""
+    """doc_id, place, run, SHA-256 of the value, chance that it is a secret, and the verdict."""
     rows = model.transform(features(found, known_words)).withColumn("chance", vector_to_array("probability")[1]) if model else found.withColumn("chance", F.lit(1.0))
-    return rows.select("doc_id", "place", F.sha2("value", 256).alias("value_sha256"), "chance", (F.col("chance") >= 0.5).alias("is_secret"))
+    return rows.select("doc_id", "place", "run", F.sha2("value", 256).alias("value_sha256"), "chance", (F.col("chance") >= 0.5).alias("is_secret"))
