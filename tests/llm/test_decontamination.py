@@ -18,3 +18,10 @@ def test_finds_items_with_few_edits(spark, odd_documents, no_documents):
     assert dc.keep_uncontaminated(odd_documents, items).count() == odd_documents.count()
     assert dc.contamination(documents, items.limit(0)).where("contaminated").count() == 0
     assert dc.contamination(no_documents, items).count() == 0
+
+
+def test_short_items_and_items_without_id(spark):
+    items = spark.createDataFrame([(1, "Red fox"), (None, "a sentence that stands in no other text")], "item_id long, text string")
+    texts = ["the red, fox", "fox", "a bored fox", "red foxes and a red fox", "here is a sentence that stands in no other text", "red foxes"]
+    found = dc.contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).orderBy("doc_id").collect()
+    assert [(r.item_ids, r.contaminated) for r in found] == [([1], True), ([], False), ([], False), ([1], True), ([], True), ([], False)]

@@ -6,9 +6,9 @@ piece than edits allowed, at least one piece stays as it is (the pigeonhole
 principle), so exact hits of pieces find all candidates. Myers' bit-parallel
 edit distance then decides.
 
-Null, empty and blank texts match nothing, and items shorter than 20
-characters are left out, since they occur by chance. Equal items are all
-reported.
+Null, empty and blank texts match nothing. Items shorter than 20 characters
+must occur as they are, as whole words. Equal items are all reported. Items
+without an id are not reported, but their documents count as contaminated.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def edit_distance(pattern: str, text: str, most: int) -> int:
 class Matcher:
     """Finds items in texts."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]]):
         import ahocorasick
 
         self._automaton, pieces = ahocorasick.Automaton(), defaultdict(list)
@@ -67,7 +67,7 @@ class Matcher:
             self._automaton.add_word(piece, places)
         self._automaton.make_automaton()
 
-    def matches(self, text: str) -> dict[int, int]:
+    def matches(self, text: str) -> dict[int | None, int]:
         """Smallest distance by item id."""
         found, seen = {}, set()
         if not self._items:
@@ -80,6 +80,10 @@ class Matcher:
                 block = start // (edits + 1)
                 if found.get(key) == 0 or (number, block) in seen:
                     continue
+                if len(item) < SHORTEST:
+                    if text[start - 1 : start] in ("", " ") and text[at + 1 : at + 2] in ("", " "):
+                        found[key] = 0
+                    continue
                 seen.add((number, block))
                 low = block * (edits + 1) - edits
                 distance = edit_distance(item, text[max(0, low) : max(0, low + len(item) + 3 * edits + 1)], edits)
@@ -88,13 +92,13 @@ class Matcher:
         return found
 
 
-def _search(items: list[tuple[int, str]]):
+def _search(items: list[tuple[int | None, str]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = Matcher(items)
         for batch in batches:
-            found = [sorted(matcher.matches(plain(text.as_py())).items()) for text in batch["text"]]
+            found = [matcher.matches(plain(text.as_py())) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([[i for i, _ in x] for x in found], pa.list_(pa.int64())), pa.array([min((d for _, d in x), default=None) for x in found], pa.int32())],
+                [batch["doc_id"], pa.array([sorted(i for i in x if i is not None) for x in found], pa.list_(pa.int64())), pa.array([min(x.values(), default=None) for x in found], pa.int32())],
                 ["doc_id", "item_ids", "fewest_edits"],
             )
 
@@ -103,11 +107,11 @@ def _search(items: list[tuple[int, str]]):
 
 def find_items(documents: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
     """doc_id, item_ids found and fewest_edits for all documents, once for each block of items."""
-    block: list[tuple[int, str]] = []
+    block: list[tuple[int | None, str]] = []
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_ids array<long>, fewest_edits int"
-    for row in items.where("item_id is not null").select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
-        if len(item := plain(row[1])) >= SHORTEST:
+    for row in items.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
+        if item := plain(row[1]):
             block.append((row[0], item))
         if len(block) == ITEMS_PER_BLOCK:
             yield texts.mapInArrow(_search(block), schema)
@@ -123,7 +127,7 @@ def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
         for block in blocks[1:]:
             found = found.unionByName(block)
         found = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"), F.min("fewest_edits").alias("fewest_edits"))
-    return found.withColumn("contaminated", F.size("item_ids") > 0)
+    return found.withColumn("contaminated", F.col("fewest_edits").isNotNull())
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
