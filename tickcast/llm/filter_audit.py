@@ -9,7 +9,8 @@ The filters reject a text that
 
 Files are read as a stream in available-now micro-batches. What A to D say of a
 text is known at once. For E, keyed state remembers the smallest id seen with
-each text. A document with a smaller id takes that place: the counters then lose
+each text; a key stands for about a thousand texts, since a call for each text
+would cost more than all the rest. A document with a smaller id takes that place: the counters then lose
 what they counted for the earlier one, and count it again as a copy. All that a
 micro-batch adds to the counters is kept as a table of its own, so a batch that
 is repeated after a failure replaces its own rows.
@@ -26,7 +27,8 @@ good nor toxic; of several labels of a document, the higher ones count.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter, defaultdict
+import pickle
+from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -40,6 +42,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tickcast.llm.store import table
 from tickcast.llm.text import Rolling, Text, pieces, words
 from tickcast.session import new_work_dir
+from tickcast.sources.files import exists
 
 FILTERS = "ABCDE"
 COPY, GOOD, TOXIC = 1 << 4, 1 << 5, 1 << 6  # bits of a cell, after those of A to D
@@ -50,10 +53,9 @@ CAPITALS = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
 CHARACTER = (np.arange(256) & 0xC0) != 0x80  # first bytes of characters
 
 JUDGED = "doc_id long, part string, failed int, text_key binary"
-COUNTS = "array<struct<part: string, cell: int, n: long>>"
-CONDENSED = f"text_key binary, doc_id long, firsts {COUNTS}, settled {COUNTS}"
-STATE = "doc_id long, parts array<string>, cells array<int>, counts array<long>"
+CONDENSED = "text_key binary, doc_id long, settled boolean, part string, cell int, n long"
 CHANGES = "part string, cell int, n long"
+TEXTS_PER_KEY = 1_000
 
 
 def failures(text: Text) -> np.ndarray:
@@ -78,63 +80,58 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(text.first, n), batch["part"].slice(text.first, n), pa.array(failures(text), pa.int32()), pa.array(keys, pa.binary())], ["doc_id", "part", "failed", "text_key"])
 
 
-def _listed(counts: Counter) -> list[dict]:
-    return [{"part": part, "cell": cell, "n": n} for (part, cell), n in counts.items()]
-
-
 def _condensed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text of a batch: its smallest id, the rows that have it, and those whose place is settled."""
+    """Rows that may come first with their text, as counts by text; and all others as counts that are settled."""
     for batch in batches:
-        least: dict[bytes, int | None] = {}
         rows = list(zip(*[batch[c].to_pylist() for c in ("text_key", "doc_id", "part", "cell")]))
+        least: dict[bytes, int] = {}
         for key, doc, _, _ in rows:
-            known = least.get(key)
-            least[key] = doc if known is None else known if doc is None else min(doc, known)
-        firsts, settled = defaultdict(Counter), defaultdict(Counter)
+            if doc is not None:
+                least[key] = min(doc, least.get(key, doc))
+        firsts, settled = Counter(), Counter()
         for key, doc, part, cell in rows:
-            if doc is None:
-                settled[key][part, cell] += 1
-            elif doc == least[key]:
-                firsts[key][part, cell] += 1
+            if doc is not None and doc == least[key]:
+                firsts[key, doc, part, cell] += 1
             else:
-                settled[key][part, cell | COPY] += 1
-        columns = [list(least), list(least.values()), [_listed(firsts[key]) for key in least], [_listed(settled[key]) for key in least]]
-        kind = pa.list_(pa.struct([("part", pa.string()), ("cell", pa.int32()), ("n", pa.int64())]))
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, [pa.binary(), pa.int64(), kind, kind])], ["text_key", "doc_id", "firsts", "settled"])
+                settled[part, cell if doc is None else cell | COPY] += 1
+        counts = [(key, doc, False, *x, n) for (key, doc, *x), n in firsts.items()] + [(rows[0][0], 0, True, *x, n) for x, n in settled.items()]
+        columns = zip(*counts) if counts else [[]] * 6
+        types = pa.binary(), pa.int64(), pa.bool_(), pa.string(), pa.int32(), pa.int64()
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["text_key", "doc_id", "settled", "part", "cell", "n"])
 
 
 def _changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new rows of one text add to the counters, and take back from them."""
-    least, firsts, changes = None, Counter(), Counter()
-    if state.exists:
-        least, parts, cells, counts = state.get
-        firsts.update(dict(zip(zip(parts, cells), counts)))
-    before = least, dict(firsts)
+    """What new rows of some texts add to the counters, and take back from them.
+
+    State: the smallest id of each text, and the counts of the rows that have it.
+    """
+    texts: dict[bytes, tuple[int, dict]] = pickle.loads(state.get[0]) if state.exists else {}
+    changes = Counter()
     for frame in frames:
-        for doc, own, settled in zip(frame["doc_id"], frame["firsts"], frame["settled"]):
-            for x in settled:
-                changes[x["part"], x["cell"]] += x["n"]
-            new = Counter({(x["part"], x["cell"]): x["n"] for x in own})
-            if not new:
+        for text, doc, settled, part, cell, n in zip(*[frame[c].tolist() for c in ("text_key", "doc_id", "settled", "part", "cell", "n")]):
+            if settled:
+                changes[part, cell] += n
                 continue
-            doc = int(doc)
-            copies = Counter()
-            if least is None or doc < least:
-                least, firsts, copies = doc, new, firsts
-                changes.subtract(copies)
-                changes.update(new)
-            elif doc == least:
-                firsts.update(new)
-                changes.update(new)
-            else:
-                copies = new
-            for (part, cell), n in copies.items():
+            least, firsts = texts.get(text, (doc, {}))
+            if doc > least:
                 changes[part, cell | COPY] += n
-    if least is not None and (least, firsts) != before:
-        places = list(firsts)
-        state.update((least, [part for part, _ in places], [cell for _, cell in places], [firsts[x] for x in places]))
-    rows = [(part, cell, n) for (part, cell), n in changes.items() if n]
-    yield pd.DataFrame(rows, columns=["part", "cell", "n"])
+                continue
+            if doc < least:
+                for (own, earlier), m in firsts.items():
+                    changes[own, earlier] -= m
+                    changes[own, earlier | COPY] += m
+                firsts = {}
+            changes[part, cell] += n
+            texts[text] = doc, firsts | {(part, cell): n + firsts.get((part, cell), 0)}
+    state.update((pickle.dumps(texts),))
+    yield pd.DataFrame([(*x, n) for x, n in changes.items() if n], columns=["part", "cell", "n"])
+
+
+def _keys(spark: SparkSession, path: str, folder: str) -> int:
+    """Number of keys for the state in `folder`, which stays as it was at first."""
+    if not exists(spark, f"{folder}/keys"):
+        spark.createDataFrame([(1 + spark.read.parquet(path).count() // TEXTS_PER_KEY,)], "n long").write.parquet(f"{folder}/keys")
+    return spark.read.parquet(f"{folder}/keys").first().n
 
 
 def count_failures(spark: SparkSession, path: str, labels: DataFrame, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -150,7 +147,8 @@ def count_failures(spark: SparkSession, path: str, labels: DataFrame, folder: st
     known = labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg((flag("quality", GOOD) + flag("toxic", TOXIC)).alias("labels"))
     judged = documents.mapInArrow(_judged, JUDGED).join(known, "doc_id", "left")
     cells = judged.select("text_key", "doc_id", "part", (F.col("failed") + F.coalesce("labels", F.lit(0))).alias("cell"))
-    changes = cells.mapInArrow(_condensed, CONDENSED).groupBy("text_key").applyInPandasWithState(_changes, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout)
+    keyed = cells.mapInArrow(_condensed, CONDENSED).withColumn("key", F.pmod(F.xxhash64("text_key"), F.lit(_keys(spark, path, folder))))
+    changes = keyed.groupBy("key").applyInPandasWithState(_changes, CHANGES, "texts binary", "append", GroupStateTimeout.NoTimeout)
 
     def keep(batch: DataFrame, number: int) -> None:
         batch.groupBy("part", "cell").agg(F.sum("n").alias("n")).write.mode("overwrite").parquet(f"{folder}/counters/batch={number}")
