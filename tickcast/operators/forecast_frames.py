@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast.functions.columns import clip_lower
+from tickcast.operators.ranking import global_rank
 
 
 def step_targets(start: str, n_ticks: int, tick_size: int) -> Column:
@@ -38,6 +39,7 @@ def to_json_records(forecast: DataFrame) -> DataFrame:
 
 
 def display_order(forecast: DataFrame) -> DataFrame:
-    """Forecast rows keyed by (forecast_from, forecast_to, StockCode), in that order."""
+    """Forecast rows with their 1-based position by (forecast_from, forecast_to, StockCode)."""
     keys = ["forecast_from", "forecast_to", "StockCode"]
-    return forecast.select(*keys, *[c for c in forecast.columns if c not in keys]).orderBy(*keys)
+    placed = global_rank(forecast, keys, "position").withColumn("position", F.col("position") + 1)
+    return placed.select("position", *keys, *[c for c in forecast.columns if c not in keys]).orderBy("position")

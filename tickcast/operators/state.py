@@ -10,7 +10,7 @@ from tickcast import schema as S
 STATE_COLUMNS = ["invoice", "description", "quantity", "invoice_date", "price", "customer_id", "country"]
 
 
-def _latest_non_null(c: str, order: list[Column]) -> Column:
+def latest_non_null(c: str, order: list[Column]) -> Column:
     """Value of ``c`` on the latest row where ``c`` is not null (nulls skipped)."""
     col = F.col(c)
     return F.max_by(F.when(col.isNotNull(), col), F.when(col.isNotNull(), F.struct(*order, col)))
@@ -24,7 +24,7 @@ def last_known_state(history: DataFrame) -> DataFrame:
     partially on the map side, so a hot product costs one row per task.
     """
     order = [F.col("invoice_date"), F.col("loaded_at")]
-    return history.groupBy("stock_code").agg(*[_latest_non_null(c, order).alias(c) for c in STATE_COLUMNS])
+    return history.groupBy("stock_code").agg(*[latest_non_null(c, order).alias(c) for c in STATE_COLUMNS])
 
 
 def target_timestamp(start: str, step_days: int) -> Column:
