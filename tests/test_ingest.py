@@ -1,8 +1,10 @@
 """CSV export parsing, landing merge and incremental refresh."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from tickcast.operators import incremental
 from tickcast.plans import feature_sql, ingest_jobs, ingest_sql
 from tickcast.session import new_work_dir
 from tickcast.sources import csv_export
@@ -36,14 +38,24 @@ def test_csv_parse_rules(spark):
     assert set(parsed) == {2, 3, 6, 7, 8, 9, 10, 11}
     assert parsed[2]["reason"] is None and parsed[2]["description"] == 'CUP, "BIG"'
     assert parsed[2]["customer_id"] == 17850 and parsed[2]["quantity"] == 6
-    assert parsed[3]["reason"] == "bad_quantity"
-    assert parsed[6]["reason"] == "bad_invoice_date"
-    assert parsed[7]["reason"] == "field_count"
+    assert parsed[3]["reason"] == "quantity_invalid"
+    assert parsed[6]["reason"] == "invoice_date_invalid"
+    assert parsed[7]["reason"] == "fields_malformed"
     assert parsed[8]["reason"] is None and parsed[8]["customer_id"] is None
     assert str(parsed[8]["invoice_date"]) == "2010-12-24 10:15:00"
-    assert parsed[9]["reason"] == "field_count"
-    assert parsed[10]["reason"] == "empty_invoice"
-    assert parsed[11]["reason"] == "bad_customer_id"
+    assert parsed[9]["reason"] == "fields_malformed"
+    assert parsed[10]["reason"] == "invoice_empty"
+    assert parsed[11]["reason"] == "customer_id_invalid"
+
+
+def test_every_export_line_is_loaded_rejected_or_skipped(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        lines = spark.read.parquet(f"{folder}/export_lines.parquet")
+        skipped = lines.where((lines.line_no == 1) | lines.line.rlike(r"^\s*$") | (lines.line == csv_export.HEADER)).count()
+        rejects = ingest_jobs.csv_export_rejects(spark, folder)
+        assert rejects.count() + ingest_jobs.csv_export_ingest(spark, folder).count() + skipped == lines.count()
+        assert {r.reason for r in rejects.select("reason").distinct().collect()} <= set(csv_export.REASONS)
+        assert rejects.join(lines, ["file_name", "line_no", "line"], "left_anti").count() == 0
 
 
 def test_csv_ingest_keeps_existing_target(spark, sf0001):
@@ -65,6 +77,21 @@ def test_landing_merge_in_steps_and_rerun(spark, odd_dir):
     assert_same(again, ingest_sql.TRANSACTIONS_LANDING_MERGE_SQL, odd_dir)
 
 
+def test_lines_that_land_late_for_a_merged_day_or_an_earlier_one(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/retail_lines.parquet")
+    day = F.to_date("loaded_at")
+    late = (day == F.lit("2010-06-01")) & (F.col("quantity") % 2 == 0) | (day == F.lit("2010-06-02"))
+    assert lines.where(late).count() > 1
+    table, ticks_table = new_work_dir(spark, "late_lines"), new_work_dir(spark, "late_ticks")
+    build = ingest_jobs._ticks_of(7)
+    for landed in (lines.where(~late), lines, lines):
+        merged = incremental.merge_landed_lines(spark, landed, table)
+        rebuilt = incremental.refresh_by_product(spark, landed, ticks_table, build, "StockCode")
+    assert merged == rebuilt == []
+    assert_same(incremental.read_curated(spark, table), ingest_sql.TRANSACTIONS_LANDING_MERGE_SQL, sf0001)
+    assert_same(incremental.read_product_table(spark, ticks_table), feature_sql.TICK_DEMAND_SQL, sf0001)
+
+
 @pytest.mark.parametrize("max_days", [None, 200])
 def test_tick_incremental_merge(spark, odd_dir, max_days):
     df = ingest_jobs.tick_demand_incremental_merge(spark, odd_dir, max_days=max_days)

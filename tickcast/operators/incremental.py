@@ -1,10 +1,12 @@
 """Batch-by-batch maintenance of curated tables on plain parquet.
 
 Batches are the landed lines of one calendar day of ``loaded_at``. Each
-maintained table records the days it has merged in a commit log; a run
-merges the pending days in day order and appends them to the log, so a
-rerun or a restart after a stop continues after the last committed day,
-and merging a committed day again changes nothing.
+maintained table records the days it has merged in a commit log, each with its
+number of lines and an order-free digest of them. A run merges the days that are
+new or no longer match their record, in day order, and appends them to the log.
+So lines that land late for a merged day, or for a day before it, are picked up;
+a rerun or a restart after a stop continues where the last one ended, and
+merging an unchanged day again changes nothing.
 
 Pending days can be merged several at a time: merging days D1..Dk together
 gives the same table as merging them one after the other, because
@@ -27,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickcast import schema as S
+from tickcast.operators.fingerprints import row_digest
 from tickcast.sources.files import exists
 
 N_BUCKETS = 64
@@ -36,32 +39,27 @@ def load_day(col: str = "loaded_at") -> F.Column:
     return F.to_date(F.col(col))
 
 
-def committed_days(spark: SparkSession, log_path: str) -> DataFrame | None:
+def committed_days(spark: SparkSession, log_path: str) -> dict[dt.date, tuple[int, str]]:
+    """Lines and digest of each merged day as of its latest merge; one entry per calendar day."""
     if not exists(spark, log_path):
-        return None
-    return spark.read.parquet(log_path)
-
+        return {}
+    log = spark.read.parquet(log_path).groupBy("load_day").agg(F.max_by(F.struct("lines", "digest"), "committed_at").alias("last"))
+    return {r.load_day: tuple(r.last) for r in log.collect()}
 
-def pending_days(spark: SparkSession, landed: DataFrame, log_path: str, max_days: int | None = None) -> list[dt.date]:
-    """Load days present in ``landed`` after the last committed one, in order.
 
-    The day list is one row per calendar day, so collecting it is bounded.
-    """
-    days = landed.select(load_day().alias("load_day")).distinct()
+def pending_days(spark: SparkSession, landed: DataFrame, log_path: str, max_days: int | None = None) -> dict[dt.date, tuple[int, str]]:
+    """Load days whose lines differ from what the log says was merged, in order, with lines and digest."""
     done = committed_days(spark, log_path)
-    if done is not None:
-        last = done.agg(F.max("load_day")).first()[0]
-        if last is not None:
-            days = days.filter(F.col("load_day") > F.lit(last))
-    out = [r[0] for r in days.orderBy("load_day").collect()]
-    return out[:max_days] if max_days else out
+    days = landed.groupBy(load_day().alias("load_day")).agg(F.count("*").alias("lines"), row_digest(landed.columns).alias("digest"))
+    found = [(r.load_day, (r.lines, r.digest)) for r in days.orderBy("load_day").collect()]
+    return dict([x for x in found if done.get(x[0]) != x[1]][:max_days])
 
 
-def commit(spark: SparkSession, log_path: str, days: list[dt.date]) -> None:
-    if days:
-        spark.createDataFrame([(d,) for d in days], "load_day date").withColumn(
-            "committed_at", F.current_timestamp()
-        ).write.mode("append").parquet(log_path)
+def commit(spark: SparkSession, log_path: str, days: dict[dt.date, tuple[int, str]]) -> None:
+    rows = [(day, *seen) for day, seen in days.items()]
+    spark.createDataFrame(rows, "load_day date, lines long, digest string").withColumn(
+        "committed_at", F.current_timestamp()
+    ).write.mode("append").parquet(log_path)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -85,11 +83,11 @@ def merge_landed_lines(spark: SparkSession, landed: DataFrame, table_path: str,
     days = pending_days(spark, landed, log, max_days)
     if not days:
         return []
-    batch = landed.withColumn("load_day", load_day()).filter(F.col("load_day").isin(days))
+    batch = landed.withColumn("load_day", load_day()).filter(F.col("load_day").isin(list(days)))
     distinct_rows = batch.dropDuplicates(S.RETAIL_COLUMNS + ["load_day"])
     _overwrite_partitions(distinct_rows, f"{table_path}/data", "load_day")
     commit(spark, log, days)
-    return days
+    return list(days)
 
 
 def read_curated(spark: SparkSession, table_path: str) -> DataFrame:
@@ -128,17 +126,17 @@ def refresh_by_product(spark: SparkSession, landed: DataFrame, table_path: str,
 
     ``build(lines)`` maps landed lines to the product-level table keyed by
     ``key_col`` (the product code); it is rebuilt from all lines landed up to
-    the last pending day, for the touched buckets only.
+    the last merged day, for the touched buckets only.
     """
     log = f"{table_path}/_commits"
     days = pending_days(spark, landed, log, max_days)
     if not days:
         return []
-    upto = landed.filter(load_day() <= F.lit(days[-1]))
-    batch = landed.filter(load_day().isin(days))
+    upto = landed.filter(load_day() <= F.lit(max([*days, *committed_days(spark, log)])))
+    batch = landed.filter(load_day().isin(list(days)))
     rewrite_buckets(upto, batch, build, key_col, f"{table_path}/data", n_buckets)
     commit(spark, log, days)
-    return days
+    return list(days)
 
 
 def read_product_table(spark: SparkSession, table_path: str, data: str | None = None) -> DataFrame:

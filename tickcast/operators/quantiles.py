@@ -10,6 +10,10 @@ def _qs(q: float | list[float]) -> list[float]:
     return [float(x) for x in (q if isinstance(q, (list, tuple)) else [q])]
 
 
+# Micros since this moment tell wall times apart in any session time zone.
+EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
 def _per_q(values: DataFrame, qs: list[float], agg) -> DataFrame:
     arr = F.array(*[F.lit(x) for x in qs])
     cuts = values.agg(agg(F.col("m"), arr).alias("cuts"))
@@ -17,13 +21,12 @@ def _per_q(values: DataFrame, qs: list[float], agg) -> DataFrame:
         F.explode(F.arrays_zip(arr.alias("q"), F.col("cuts").alias("c"))).alias("z")
     ).select(
         F.col("z.q").alias("q"),
-        F.timestamp_micros(F.round(F.col("z.c")).cast("long")).cast("timestamp_ntz").alias("cut_ts"),
+        F.expr(f"timestampadd(MICROSECOND, mod(cast(round(z.c) as bigint), 1000000), timestampadd(SECOND, cast(round(z.c) as bigint) div 1000000, {EPOCH}))").alias("cut_ts"),
     )
 
 
 def _micros(lines: DataFrame) -> DataFrame:
-    ts = F.col("invoice_date").cast("timestamp_ntz")
-    return lines.select(F.unix_micros(ts.cast("timestamp")).alias("m")).filter(F.col("m").isNotNull())
+    return lines.select(F.expr(f"timestampdiff(MICROSECOND, {EPOCH}, cast(invoice_date as timestamp_ntz))").alias("m")).filter(F.col("m").isNotNull())
 
 
 def quantile_cut(lines: DataFrame, q: float | list[float]) -> DataFrame:

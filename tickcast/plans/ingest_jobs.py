@@ -36,6 +36,13 @@ def csv_export_ingest(spark: SparkSession, data_dir: str, target: str | None = N
     return spark.read.parquet(f"{target}/rows").select(*csv_export.PARSED_COLUMNS)
 
 
+def csv_export_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Export lines that can't be loaded, with their place and the first reason, as kept in quarantine by the ingest."""
+    target = target or new_work_dir(spark, "csv_ingest")
+    ingest_csv_export(spark, read_export_lines(spark, data_dir), target)
+    return spark.read.parquet(f"{target}/quarantine").select("file_name", "line_no", "line", "reason")
+
+
 def transactions_landing_merge(spark: SparkSession, data_dir: str, table_path: str | None = None,
                                max_days: int | None = None) -> DataFrame:
     """Curated transactions after merging every landed day (one copy of each distinct line)."""

@@ -30,14 +30,15 @@ CUSTOMER_RE = r"^[0-9]+(?:\.0*)?$"
 ISO_TIME_RE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 US_TIME_RE = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2})$"
 
+# Reasons of rejection, in the order in which they are checked.
 REASONS = [
-    "field_count",
-    "empty_invoice",
-    "empty_stock_code",
-    "bad_quantity",
-    "bad_price",
-    "bad_customer_id",
-    "bad_invoice_date",
+    "fields_malformed",
+    "invoice_empty",
+    "stock_code_empty",
+    "quantity_invalid",
+    "invoice_date_invalid",
+    "price_invalid",
+    "customer_id_invalid",
 ]
 
 
@@ -69,7 +70,7 @@ def _parse_time(s: Column) -> Column:
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """Every non-skipped line with its parsed columns and ``reason`` (null when valid)."""
     line = F.col("line")
-    skipped = (F.trim(line) == "") | (line == HEADER)
+    skipped = (F.col("line_no") == 1) | line.rlike(r"^\s*$") | (line == HEADER)
     rows = lines.filter(~skipped)
     fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_AT), 1)
     rows = rows.withColumn("_ok8", line.rlike(LINE_OF_8)).withColumn("_f", F.when(F.col("_ok8"), fields))
@@ -85,9 +86,9 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("invoice").isNull(), F.lit(REASONS[1]))
         .when(F.col("stock_code").isNull(), F.lit(REASONS[2]))
         .when(~F.coalesce(F.col("_q").rlike(INT_RE), F.lit(False)) | F.col("_q").try_cast("long").isNull(), F.lit(REASONS[3]))
-        .when(~F.coalesce(F.col("_p").rlike(DECIMAL_RE), F.lit(False)), F.lit(REASONS[4]))
-        .when(F.col("_c").isNotNull() & ~F.coalesce(F.col("_c").rlike(CUSTOMER_RE), F.lit(False)), F.lit(REASONS[5]))
-        .when(ts.isNull(), F.lit(REASONS[6]))
+        .when(ts.isNull(), F.lit(REASONS[4]))
+        .when(~F.coalesce(F.col("_p").rlike(DECIMAL_RE), F.lit(False)), F.lit(REASONS[5]))
+        .when(F.col("_c").isNotNull() & ~F.coalesce(F.col("_c").rlike(CUSTOMER_RE), F.lit(False)), F.lit(REASONS[6]))
     )
     return rows.select(
         "file_name", "line_no", "line",
