@@ -10,5 +10,6 @@ def test_documents_across_blocks(spark):
     blocks = spark.createDataFrame([*rows, rows[3], (2, 0, None), (3, 0, b"")], "file long, block long, ids binary")
     ends = np.flatnonzero(ids == 0) + 1
     expected = [(f, i, int(s), int(e - s)) for f in (0, 1) for i, (s, e) in enumerate(zip([0, *ends], ends))]
-    assert sorted(tuple(r) for r in count_tokens(blocks, 0).collect()) == expected
+    for stretch_blocks in (1_024, 3):
+        assert sorted(tuple(r) for r in count_tokens(blocks, 0, stretch_blocks).collect()) == expected
     assert count_tokens(blocks.limit(0), 0).count() == 0
