@@ -25,3 +25,13 @@ def test_short_items_and_items_without_id(spark):
     texts = ["the red, fox", "fox", "a bored fox", "red foxes and a red fox", "here is a sentence that stands in no other text", "red foxes"]
     found = dc.contamination(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).orderBy("doc_id").collect()
     assert [(r.item_ids, r.contaminated) for r in found] == [([1], True), ([], False), ([], False), ([1], True), ([], True), ([], False)]
+
+
+def test_rows_that_share_an_id_give_one_row_for_any_number_of_items(spark, monkeypatch):
+    items = spark.createDataFrame([(1, "red fox"), (2, "blue hen"), (3, "old cat")], "item_id long, text string")
+    documents = spark.createDataFrame([(7, "a red fox"), (7, "a blue hen"), (8, "a dog"), (None, "an old cat"), (None, "")], "doc_id long, text string")
+    for block in (20_000, 1):
+        monkeypatch.setattr(dc, "ITEMS_PER_BLOCK", block)
+        found = dc.contamination(documents, items).collect()
+        assert len(found) == 3
+        assert {r.doc_id: (r.item_ids, r.contaminated) for r in found} == {7: ([1, 2], True), 8: ([], False), None: ([3], True)}

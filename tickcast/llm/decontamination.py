@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 import regex
@@ -121,12 +122,8 @@ def find_items(documents: DataFrame, items: DataFrame) -> Iterator[DataFrame]:
 
 def contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     """doc_id, item_ids (found in it, ascending), fewest_edits and contaminated, a row per doc_id."""
-    blocks = list(find_items(documents, items))
-    found = blocks[0]
-    if len(blocks) > 1:
-        for block in blocks[1:]:
-            found = found.unionByName(block)
-        found = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"), F.min("fewest_edits").alias("fewest_edits"))
+    found = reduce(DataFrame.unionByName, find_items(documents, items))
+    found = found.groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"), F.min("fewest_edits").alias("fewest_edits"))
     return found.withColumn("contaminated", F.col("fewest_edits").isNotNull())
 
 
