@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tickcast import schema as S
 from tickcast.operators.fingerprints import row_digest
+from tickcast.operators.partitions import spread
 from tickcast.sources.files import exists
 
 N_BUCKETS = 64
@@ -76,6 +77,12 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def distinct_lines(batch: DataFrame) -> DataFrame:
+    """One copy of each line, with its load day."""
+    rows = spread(batch, "invoice", "stock_code", "invoice_date", "loaded_at")
+    return rows.dropDuplicates(S.RETAIL_COLUMNS + ["load_day"])
+
+
 def merge_landed_lines(spark: SparkSession, landed: DataFrame, table_path: str,
                        max_days: int | None = None) -> list[dt.date]:
     """Merge pending load days into the curated table (one row per distinct line)."""
@@ -84,8 +91,7 @@ def merge_landed_lines(spark: SparkSession, landed: DataFrame, table_path: str,
     if not days:
         return []
     batch = landed.withColumn("load_day", load_day()).filter(F.col("load_day").isin(list(days)))
-    distinct_rows = batch.dropDuplicates(S.RETAIL_COLUMNS + ["load_day"])
-    _overwrite_partitions(distinct_rows, f"{table_path}/data", "load_day")
+    _overwrite_partitions(distinct_lines(batch), f"{table_path}/data", "load_day")
     commit(spark, log, days)
     return list(days)
 
