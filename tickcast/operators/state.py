@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickcast import schema as S
+from tickcast.operators.partitions import spread
 
 STATE_COLUMNS = ["invoice", "description", "quantity", "invoice_date", "price", "customer_id", "country"]
 
@@ -20,11 +21,13 @@ def last_known_state(history: DataFrame) -> DataFrame:
     """Per product, each column's latest non-null value, column by column.
 
     Latest means by invoice_date, then loaded_at, then the larger value; the
-    columns of one product may come from different rows. ``max_by`` combines
-    partially on the map side, so a hot product costs one row per task.
+    columns of one product may come from different rows. Rows are first spread
+    by product and moment, and ``max_by`` combines partially in those tasks, so
+    a hot product costs one row per task.
     """
     order = [F.col("invoice_date"), F.col("loaded_at")]
-    return history.groupBy("stock_code").agg(*[latest_non_null(c, order).alias(c) for c in STATE_COLUMNS])
+    rows = spread(history, "stock_code", "invoice_date", "loaded_at")
+    return rows.groupBy("stock_code").agg(*[latest_non_null(c, order).alias(c) for c in STATE_COLUMNS])
 
 
 def target_timestamp(start: str, step_days: int) -> Column:
