@@ -13,7 +13,9 @@ the first.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -65,25 +67,62 @@ def fingerprints(keys: np.ndarray) -> np.ndarray:
     return (_hash(keys, 1 << 40) >> np.uint64(32)).astype(np.uint32)
 
 
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+LATIN = "À-ÖØ-öø-ÿ"  # letters that composition leaves alone
+LATIN_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[a-z{LATIN}]+|[0-9]|[^a-z0-9{LATIN}]+")
+
+
+def cuts_into_parts(tokenizer: str) -> bool:
+    """Whether the tokenizer lower-cases Latin words, cuts them as `LATIN_PARTS` does and encodes each part alone."""
+    settings = json.loads(tokenizer)
+    before, cut = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
+    return (
+        [x["type"] for x in before.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+        and before["normalizers"][1]["pattern"] == {"Regex": r"\s+"}
+        and [x["type"] for x in cut.get("pretokenizers", [])] == ["Split", "ByteLevel"]
+        and cut["pretokenizers"][0]["pattern"] == {"Regex": SPLIT}
+        and not cut["pretokenizers"][1]["add_prefix_space"]
+        and not cut["pretokenizers"][1]["use_regex"]
+    )
+
+
 class WordIds(dict):
-    """Ids of words as bytes, encoded when first met; the tokenizer never joins words across a space."""
+    """Ids of words as bytes, encoded when first met; the tokenizer never joins words across a space.
+
+    Many words differ only in capitals and punctuation. So Latin words are put
+    together from the ids of their parts, if the tokenizer allows it.
+    """
 
     def __init__(self, tokenizer: str, most: int = 500_000):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self._most, self._encode = most, Tokenizer.from_str(tokenizer).encode
+        own = Tokenizer.from_str(tokenizer)
+        self._most, self._encode, self._tokenize = most, own.encode, own.model.tokenize
+        added = "|".join(re.escape(token.content) for token in own.get_added_tokens_decoder().values())
+        self._has_parts, self._letters = re.compile("(?!)").fullmatch, {}
+        if cuts_into_parts(tokenizer):
+            self._has_parts = re.compile((f"(?!.*(?:{added}))" if added else "") + f"[!-~{LATIN}]*").fullmatch
+            self._letters = {i: own.pre_tokenizer.pre_tokenize_str(chr(i))[0][0] for i in range(0xC0, 0x100)}
+
+    def _ids(self, word: str) -> bytes:
+        if not self._has_parts(word):
+            return np.array(self._encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        parts = LATIN_PARTS.findall(word.lower())
+        if parts != [word]:
+            return b"".join([self[part] for part in parts])
+        return b"".join([token.id.to_bytes(4, "little") for token in self._tokenize(word if word.isascii() else word.translate(self._letters))])
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self._most:
             self.clear()
-        ids = np.array(self._encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self._ids(word)
         if len(word) < 100:
             self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:
-        return b"".join([self[word] for word in text.replace("\n", " ").split(" ") if word])
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
