@@ -29,3 +29,10 @@ def test_components_equal_those_of_a_plain_search_in_one_and_many_parts(spark):
         assert {r.node: r.component for r in found} == plain_components(links)
         assert len(found) == len(plain_components(links))
     assert connected_components(frame.limit(0)).count() == 0
+
+
+def test_components_do_not_depend_on_the_number_of_shuffle_partitions(spark, monkeypatch):
+    frame = spark.createDataFrame([(i + 1, i) for i in range(300)], "a long, b long")
+    repartition = type(frame).repartition
+    monkeypatch.setattr(type(frame), "repartition", lambda self, n, *by: repartition(self, max(n, 7) if by else n, *by))
+    assert {r.node: r.component for r in connected_components(frame).collect()} == dict.fromkeys(range(301), 0)

@@ -55,7 +55,9 @@ def connected_components(links: DataFrame, part_links: int = PART_LINKS) -> Data
     before = None
     while True:
         parts = -(-links.count() // part_links)
-        stars = stored(links.repartition(max(parts, 1), "a", "b").mapInArrow(_stars, "a long, b long"), "graph")
+        # One part is complete only if a single task has all of it, whatever number of partitions a shuffle gets.
+        dealt = links.repartition(parts, "a", "b") if parts > 1 else links.coalesce(1)
+        stars = stored(dealt.mapInArrow(_stars, "a long, b long"), "graph")
         if parts <= 1:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
         links = stars.where("a != b").distinct()
