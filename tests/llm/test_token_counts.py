@@ -1,5 +1,8 @@
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
+from tickcast.llm.store import LARGE_ROWS, stored
 from tickcast.llm.token_counts import count_tokens
 
 
@@ -13,3 +16,14 @@ def test_documents_across_blocks(spark):
     for stretch_blocks in (1_024, 3):
         assert sorted(tuple(r) for r in count_tokens(blocks, 0, stretch_blocks).collect()) == expected
     assert count_tokens(blocks.limit(0), 0).count() == 0
+
+
+def test_rows_of_file_blocks_reach_python_a_few_megabytes_at_a_time(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    blocks = stored(spark.range(24).select(F.repeat(F.lit("x"), 1 << 20).cast("binary").alias("ids")).coalesce(1), "blocks")
+    found = stored(blocks.mapInArrow(sizes, "size long"), "sizes", LARGE_ROWS)
+    assert max(r.size for r in found.collect()) < 8 << 20
+    assert spark.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickcast.llm.store import stored
+from tickcast.llm.store import LARGE_ROWS, stored
 
 STRETCH_BLOCKS = 1_024
 
@@ -50,7 +50,7 @@ def count_tokens(blocks: DataFrame, separator: int, stretch_blocks: int = STRETC
     """
     blocks = blocks.select(F.col("file").cast("long").alias("file"), F.col("block").cast("long").alias("block"), "ids")
     found = blocks.mapInArrow(_ends(separator), "file long, block long, n_ids long, ends array<long>")
-    found = stored(found, "separators").dropDuplicates(["file", "block"]).withColumn("stretch", F.floor(F.col("block") / stretch_blocks))
+    found = stored(found, "separators", LARGE_ROWS).dropDuplicates(["file", "block"]).withColumn("stretch", F.floor(F.col("block") / stretch_blocks))
 
     earlier = Window.partitionBy("file", "stretch").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     found = found.withColumns({"ids_in": _or_zero(F.sum("n_ids").over(earlier)), "documents_in": _or_zero(F.sum(F.size("ends")).over(earlier))})
