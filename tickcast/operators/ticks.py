stream_tick_demand: read stored lines once per micro-batch

Symptom: each micro-batch kept its clean lines in memory and read the whole stored history twice, the first time only to find every product's first sale day.
Evidence: over 5 million lines the query read 38.9 million rows and used 1315 CPU seconds a GB; building the in-memory copy was the largest part of the cleaning stage.
Fix: every micro-batch now stores the first sale days of its own lines, and the rebuild takes them and the touched products from there; clean lines go straight to storage without the in-memory copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2016 -> 1681 s, shuffle 8.01 -> 8.00 GB, spill 0.00 -> 0.00 GB, read 10.78 -> 3.18 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9359 -> 7842 s, shuffle 52.11 -> 52.06 GB, spill 11.78 -> 13.95 GB, read 61.20 -> 18.09 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1868 -> 1572 s, shuffle 7.71 -> 7.70 GB, spill 0.00 -> 0.00 GB, read 10.80 -> 3.19 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 336 -> 302 MB.

@@ -27,22 +27,28 @@ def first_sale_days(clean: DataFrame) -> DataFrame:
     return clean.groupBy("stock_code").agg(F.min("day").alias("d0"))
 
 
-def with_tick_index(clean: DataFrame, tick_days: int, max_products: int = config.MAX_BROADCAST_PRODUCTS) -> DataFrame:
-    """Attach ``d0`` and ``tick_idx`` to every clean line."""
-    first = checked_broadcast(first_sale_days(clean), max_products)
+def with_tick_index(clean: DataFrame, tick_days: int, max_products: int = config.MAX_BROADCAST_PRODUCTS,
+                    first_days: DataFrame | None = None) -> DataFrame:
+    """Attach ``d0`` and ``tick_idx`` to every clean line.
+
+    ``first_days`` holds the products' first sale days where they are known
+    already; otherwise the lines are read once more to find them.
+    """
+    first = checked_broadcast(first_sale_days(clean) if first_days is None else first_days, max_products)
     rows = clean.join(first, "stock_code")
     return rows.withColumn("tick_idx", F.floor(F.datediff("day", "d0") / F.lit(tick_days)).cast("int"))
 
 
 def tick_grid(clean: DataFrame, tick_days: int = config.TICK_DAYS,
-              max_products: int = config.MAX_BROADCAST_PRODUCTS, approx_customers: bool = False) -> DataFrame:
+              max_products: int = config.MAX_BROADCAST_PRODUCTS, approx_customers: bool = False,
+              first_days: DataFrame | None = None) -> DataFrame:
     """Dense tick grid with exact revenue kept as a decimal (``rev_dec``).
 
     Columns: StockCode, d0, tick_idx, tick_start, Quantity, rev_dec, Revenue,
     Unique_Customers. Gaps are filled without a join: each sale tick expands
     to itself plus the empty ticks up to the next sale tick.
     """
-    rows = with_tick_index(clean, tick_days, max_products)
+    rows = with_tick_index(clean, tick_days, max_products, first_days)
     sale_ticks = rows.groupBy("stock_code", "d0", "tick_idx").agg(
         F.sum("quantity").alias("qty"),
         F.sum(exact_revenue(F.col("price"), F.col("quantity"))).alias("rev_sum"),
@@ -68,9 +74,9 @@ def tick_grid(clean: DataFrame, tick_days: int = config.TICK_DAYS,
     )
 
 
-def tick_demand(clean: DataFrame, tick_days: int = config.TICK_DAYS) -> DataFrame:
+def tick_demand(clean: DataFrame, tick_days: int = config.TICK_DAYS, first_days: DataFrame | None = None) -> DataFrame:
     """Units, revenue and distinct customers per product tick, gaps filled."""
-    return tick_grid(clean, tick_days).select(
+    return tick_grid(clean, tick_days, first_days=first_days).select(
         "StockCode", "tick_start", "tick_idx", "Quantity", "Revenue", "Unique_Customers"
     )
 
