@@ -1,9 +1,12 @@
 """CSV export parsing, landing merge and incremental refresh."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same
+from tickcast import schema as S
 from tickcast.operators import incremental
 from tickcast.plans import feature_sql, ingest_jobs, ingest_sql
 from tickcast.session import new_work_dir
@@ -77,6 +80,22 @@ def test_landing_merge_in_steps_and_rerun(spark, odd_dir):
     assert_same(again, ingest_sql.TRANSACTIONS_LANDING_MERGE_SQL, odd_dir)
 
 
+@pytest.mark.parametrize("max_days, looks", [(None, 1), (1, 4), (2, 2)])
+def test_landing_merge_reads_lines_no_more_than_needed(spark, tmp_path, monkeypatch, max_days, looks):
+    # Made-up lines: copies within a day, a line with nulls, and one that has no landing time.
+    rows = [("1", "22", None, 1, dt.datetime(2011, 1, 1), None, None, "Spain", day and dt.datetime(2011, 1, day))
+            for day in (2, 2, 3, None)]
+    lines = spark.createDataFrame(rows, S.RETAIL_LINES)
+    lines.write.parquet(str(tmp_path / "retail_lines.parquet"))
+    seen, pending = [], incremental.pending_days
+    monkeypatch.setattr(incremental, "pending_days", lambda *a: (seen.append(1), pending(*a))[1])
+    with monkeypatch.context() as m:
+        m.setattr(type(lines), "count", lambda df: pytest.fail("the lines are counted already"))
+        merged = ingest_jobs.transactions_landing_merge(spark, str(tmp_path), max_days=max_days)
+    assert sorted(r.loaded_at.day for r in merged.collect()) == [2, 3]
+    assert len(seen) == looks
+
+
 def test_lines_that_land_late_for_a_merged_day_or_an_earlier_one(spark, sf0001):
     lines = spark.read.parquet(f"{sf0001}/retail_lines.parquet")
     day = F.to_date("loaded_at")

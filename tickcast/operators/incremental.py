@@ -77,9 +77,9 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
-def distinct_lines(batch: DataFrame) -> DataFrame:
+def distinct_lines(batch: DataFrame, n_rows: int | None = None) -> DataFrame:
     """One copy of each line, with its load day."""
-    rows = spread(batch, "invoice", "stock_code", "invoice_date", "loaded_at")
+    rows = spread(batch, "invoice", "stock_code", "invoice_date", "loaded_at", n_rows=n_rows)
     return rows.dropDuplicates(S.RETAIL_COLUMNS + ["load_day"])
 
 
@@ -91,7 +91,8 @@ def merge_landed_lines(spark: SparkSession, landed: DataFrame, table_path: str,
     if not days:
         return []
     batch = landed.withColumn("load_day", load_day()).filter(F.col("load_day").isin(list(days)))
-    _overwrite_partitions(distinct_lines(batch), f"{table_path}/data", "load_day")
+    n_rows = sum(lines for lines, _ in days.values())
+    _overwrite_partitions(distinct_lines(batch, n_rows), f"{table_path}/data", "load_day")
     commit(spark, log, days)
     return list(days)
 

@@ -48,7 +48,8 @@ def transactions_landing_merge(spark: SparkSession, data_dir: str, table_path: s
     """Curated transactions after merging every landed day (one copy of each distinct line)."""
     table_path = table_path or new_work_dir(spark, "curated_lines")
     landed = read_retail_lines(spark, data_dir)
-    while incremental.merge_landed_lines(spark, landed, table_path, max_days):
+    # Only a full group of days can leave others pending.
+    while (days := incremental.merge_landed_lines(spark, landed, table_path, max_days)) and len(days) == max_days:
         pass
     return incremental.read_curated(spark, table_path)
 
